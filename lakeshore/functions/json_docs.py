@@ -27,9 +27,7 @@ LISTING_FIELDS = ["count", "next", "previous", "results"]
 SPECIES_FIELDS = ["id", "name", "generation"]
 GENERATION_FIELDS = ["id", "name"]
 
-TYPES_SCHEMA = "array<struct<type: struct<name: string>>>"
-STATS_SCHEMA = "array<struct<base_stat: int, stat: struct<name: string>>>"
-RESULTS_SCHEMA = "array<struct<url: string>>"
+ANY_ARRAY = "array<variant>"
 
 
 def decode_object(body: Column | str, fields: Iterable[str]) -> Column:
@@ -38,7 +36,7 @@ def decode_object(body: Column | str, fields: Iterable[str]) -> Column:
     The result is null for an empty body and carries `_corrupt_record` for a
     body that is not a JSON object.
     """
-    schema = ", ".join(f"`{f}` variant" for f in fields) + f", {CORRUPT} string"
+    schema = ", ".join([*(f"`{f}` variant" for f in fields), f"{CORRUPT} string"])
     return F.from_json(body, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
@@ -82,9 +80,13 @@ def json_field_string(value: Column, path: str) -> Column:
     return json_string(F.try_variant_get(value, path, "variant"))
 
 
-def json_array(value: Column, element_schema: str) -> Column:
-    """The value cast to a typed array; null when it is not a matching array."""
-    return F.try_variant_get(value, "$", element_schema)
+def json_array(value: Column) -> Column:
+    """The elements of a JSON array as VARIANTs; null when the value is not an array.
+
+    Elements are decoded one by one afterwards, so one malformed element
+    spoils only its own fields, never its neighbours.
+    """
+    return F.when(F.startswith(json_type(value), F.lit("ARRAY")), F.try_variant_get(value, "$", ANY_ARRAY))
 
 
 def entity_fields(decoded: Column) -> dict[str, Column]:
@@ -93,8 +95,8 @@ def entity_fields(decoded: Column) -> dict[str, Column]:
     `types` is the list of type names in entry order (null for an entry
     without a name); `stats` is a list of (name, base_stat) pairs.
     """
-    types = json_array(decoded["types"], TYPES_SCHEMA)
-    stats = json_array(decoded["stats"], STATS_SCHEMA)
+    types = json_array(decoded["types"])
+    stats = json_array(decoded["stats"])
     return {
         "id_ok": json_int(decoded["id"]).isNotNull(),
         "entity_id": json_int(decoded["id"]),
@@ -102,17 +104,20 @@ def entity_fields(decoded: Column) -> dict[str, Column]:
         "weight": json_int(decoded["weight"]),
         "height": json_int(decoded["height"]),
         "species_url": json_field_string(decoded["species"], "$.url"),
-        "types": F.transform(types, lambda t: t["type"]["name"]),
+        "types": F.transform(types, lambda t: json_field_string(t, "$.type.name")),
         "stats": F.transform(
             stats,
-            lambda s: F.struct(s["stat"]["name"].alias("name"), s["base_stat"].alias("base_stat")),
+            lambda s: F.struct(
+                json_field_string(s, "$.stat.name").alias("name"),
+                json_int(F.try_variant_get(s, "$.base_stat", "variant")).alias("base_stat"),
+            ),
         ),
     }
 
 
 def listing_links(decoded: Column) -> Column:
     """The `results` of a decoded listing as an array of link URLs (null if absent)."""
-    return F.transform(json_array(decoded["results"], RESULTS_SCHEMA), lambda r: r["url"])
+    return F.transform(json_array(decoded["results"]), lambda r: json_field_string(r, "$.url"))
 
 
 def offset_of_link(url: Column) -> Column:
