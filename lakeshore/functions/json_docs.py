@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
@@ -27,7 +27,9 @@ LISTING_FIELDS = ["count", "next", "previous", "results"]
 SPECIES_FIELDS = ["id", "name", "generation"]
 GENERATION_FIELDS = ["id", "name"]
 
-ANY_ARRAY = "array<variant>"
+TYPES_SCHEMA = "array<struct<type: struct<name: string>>>"
+STATS_SCHEMA = "array<struct<base_stat: int, stat: struct<name: string>>>"
+RESULTS_SCHEMA = "array<struct<url: string>>"
 
 
 def decode_object(body: Column | str, fields: Iterable[str]) -> Column:
@@ -80,13 +82,14 @@ def json_field_string(value: Column, path: str) -> Column:
     return json_string(F.try_variant_get(value, path, "variant"))
 
 
-def json_array(value: Column) -> Column:
-    """The elements of a JSON array as VARIANTs; null when the value is not an array.
+def json_array(value: Column, element_schema: str) -> Column:
+    """A JSON array cast to a typed array in one step; null when the value is not an array.
 
-    Elements are decoded one by one afterwards, so one malformed element
-    spoils only its own fields, never its neighbours.
+    The cast is lenient per element: an element that does not match the
+    element type becomes null and its neighbours are kept, and a missing
+    field of an element is null.
     """
-    return F.when(F.startswith(json_type(value), F.lit("ARRAY")), F.try_variant_get(value, "$", ANY_ARRAY))
+    return F.try_variant_get(value, "$", element_schema)
 
 
 def entity_fields(decoded: Column) -> dict[str, Column]:
@@ -95,8 +98,8 @@ def entity_fields(decoded: Column) -> dict[str, Column]:
     `types` is the list of type names in entry order (null for an entry
     without a name); `stats` is a list of (name, base_stat) pairs.
     """
-    types = json_array(decoded["types"])
-    stats = json_array(decoded["stats"])
+    types = json_array(decoded["types"], TYPES_SCHEMA)
+    stats = json_array(decoded["stats"], STATS_SCHEMA)
     return {
         "id_ok": json_int(decoded["id"]).isNotNull(),
         "entity_id": json_int(decoded["id"]),
@@ -104,22 +107,30 @@ def entity_fields(decoded: Column) -> dict[str, Column]:
         "weight": json_int(decoded["weight"]),
         "height": json_int(decoded["height"]),
         "species_url": json_field_string(decoded["species"], "$.url"),
-        "types": F.transform(types, lambda t: json_field_string(t, "$.type.name")),
-        "stats": F.transform(
-            stats,
-            lambda s: F.struct(
-                json_field_string(s, "$.stat.name").alias("name"),
-                json_int(F.try_variant_get(s, "$.base_stat", "variant")).alias("base_stat"),
-            ),
-        ),
+        "types": F.transform(types, lambda t: t["type"]["name"]),
+        "stats": F.transform(stats, lambda s: F.struct(s["stat"]["name"].alias("name"), s["base_stat"].alias("base_stat"))),
     }
 
 
 def listing_links(decoded: Column) -> Column:
     """The `results` of a decoded listing as an array of link URLs (null if absent)."""
-    return F.transform(json_array(decoded["results"]), lambda r: json_field_string(r, "$.url"))
+    return F.transform(json_array(decoded["results"], RESULTS_SCHEMA), lambda r: r["url"])
 
 
 def offset_of_link(url: Column) -> Column:
     """The `offset` query parameter of a listing link as BIGINT, else null."""
     return F.regexp_extract(url, r"[?&]offset=(-?[0-9]+)(?:&|$)", 1).try_cast("bigint")
+
+
+def evaluate_once(df: DataFrame, keep: Iterable[str], columns: dict[str, Column]) -> DataFrame:
+    """Select `keep` plus `columns`, computed once per row behind a filter fence.
+
+    Decoded fields are costly (a JSON parse and VARIANT casts). Were they
+    plain projections, Catalyst would push a later filter on them below the
+    projection by inlining their expressions, so the body would be parsed
+    again for every reference in the filter. Emitting them from a one-row
+    `inline` generator keeps later filters above it: each body is parsed
+    exactly once, inside the scan's stage.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*keep, F.inline(F.array(row)))

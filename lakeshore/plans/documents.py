@@ -70,10 +70,11 @@ def decode_entities(docs: DataFrame) -> DataFrame:
     decoded = docs.withColumn("_d", J.decode_object(F.col("body"), J.ENTITY_FIELDS))
     parsed = J.usable("status", F.col("_d"))
     fields = J.entity_fields(F.col("_d"))
-    decoded = decoded.withColumn("parsed", parsed)
-    typed = {k: F.when(F.col("parsed"), v) for k, v in fields.items()}
-    typed["id_ok"] = F.col("parsed") & F.coalesce(fields["id_ok"], F.lit(False))
-    return decoded.withColumns(typed).drop("_d")
+    typed = {"parsed": parsed}
+    typed.update({k: F.when(parsed, v) for k, v in fields.items()})
+    typed["id_ok"] = parsed & F.coalesce(fields["id_ok"], F.lit(False))
+    keep = [c for c in docs.columns if c != "body"]
+    return J.evaluate_once(decoded, keep, typed)
 
 
 def entity_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -231,11 +232,15 @@ def generations(spark: SparkSession, root: str) -> DataFrame:
     """
     gens = read_table(spark, root, GENERATION_DOCS).select("url", "status", "body")
     d = J.decode_object(F.col("body"), J.GENERATION_FIELDS)
-    gens = gens.withColumn("_d", d).where(J.usable("status", F.col("_d")))
-    return gens.select(
-        F.col("url").alias("generation_url"),
-        F.coalesce(J.json_int(F.col("_d")["id"]), F.lit(0)).alias("generation"),
+    gens = J.evaluate_once(
+        gens.withColumn("_d", d),
+        [F.col("url").alias("generation_url")],
+        {
+            "usable": J.usable("status", F.col("_d")),
+            "generation": F.coalesce(J.json_int(F.col("_d")["id"]), F.lit(0)),
+        },
     )
+    return gens.where("usable").drop("usable")
 
 
 def species_latest(spark: SparkSession, root: str) -> DataFrame:
