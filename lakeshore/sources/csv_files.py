@@ -11,6 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+# A quoted empty field ("") is read as this marker and turned back into '',
+# while an unquoted empty field reads as null: empty text and null stay apart.
+EMPTY_MARK = "\u0000"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -23,17 +29,29 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write `df` as CSV files with a header line under `path`."""
+def write_csv(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite", dynamic: bool = False
+) -> None:
+    """Write `df` as CSV files with a header line under `path`.
+
+    With `dynamic`, an overwrite replaces only the partitions being written.
+    """
     writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read CSV files written by `write_csv`, records spanning lines included."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    """Read CSV files written by `write_csv`, records spanning lines included.
+
+    A quoted empty field reads as '' and an empty unquoted field as null.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("emptyValue", EMPTY_MARK)
     if schema:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in text})
