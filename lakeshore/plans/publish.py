@@ -23,6 +23,12 @@ from lakeshore.tables import FLAT_COLUMNS, FLAT_SCHEMA, LANDED_ROWS, LANDED_SCHE
 from lakeshore.workspace import fresh_dir, shared_root
 
 DATABASE = "creature_lake"
+
+# The normalised landed rows in SQL over the landed_rows table.
+NORMALIZE_LAKE_SQL = "SELECT " + ", ".join(
+    [*FLAT_COLUMNS]
+    + [f"CASE WHEN max({c}) OVER () = 0 THEN NULL ELSE {c} / max({c}) OVER () END AS {c}_norm" for c in MEASURES]
+) + " FROM landed_rows"
 NORM = [f"{c}_norm" for c in MEASURES]
 NORMALIZED_SCHEMA = FLAT_SCHEMA + ", " + ", ".join(f"{c} double" for c in NORM)
 PROFILED_SCHEMA = NORMALIZED_SCHEMA + ", weakest string, strongest string"
