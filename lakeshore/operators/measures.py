@@ -27,9 +27,12 @@ def normalize_by_max(df: DataFrame, columns: Sequence[str], suffix: str = "_norm
     rounded. A null value, a null maximum or a zero maximum gives null.
     """
     maxima = column_maxima(df, columns).select(F.struct(*columns).alias("m")).scalar()
-    return df.withColumns(
-        {f"{c}{suffix}": F.try_divide(F.col(c).cast("double"), maxima[c].cast("double")) for c in columns}
-    )
+    # One subquery column, read field by field: referencing the subquery once
+    # per measure would plan one scan per measure.
+    with_max = df.withColumn("_maxima", maxima)
+    return with_max.withColumns(
+        {f"{c}{suffix}": F.try_divide(F.col(c).cast("double"), F.col("_maxima")[c].cast("double")) for c in columns}
+    ).drop("_maxima")
 
 
 def measure_pairs(columns: Sequence[str], suffix: str = "_norm") -> Column:
