@@ -1,5 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
+from lakeshore.operators import positions as positions_module
+from lakeshore.operators.positions import first_rows_in_order
 from lakeshore.plans import landed as L
 from tests.conftest import assert_same_rows, data_root
 
@@ -32,3 +35,18 @@ CASES = [
 def test_matches_sql(spark, root, job, sql):
     path = data_root(root)
     assert_same_rows(job(spark, path), path, sql)
+
+
+def test_deep_page_matches_near_page(spark):
+    # Made-up ids with gaps and a null; the deep path must number them as the near path does.
+    ids = spark.createDataFrame([(v,) for v in [None, *range(3, 400, 3), 7, 1000]], "entity_id int").repartition(5)
+    order = [F.col("entity_id").asc_nulls_first()]
+    near = first_rows_in_order(ids, order, 40, 25).orderBy("position").collect()
+    saved = positions_module.TOP_ROWS_IN_ONE_TASK
+    positions_module.TOP_ROWS_IN_ONE_TASK = 10
+    try:
+        deep = first_rows_in_order(ids, order, 40, 25).orderBy("position").collect()
+    finally:
+        positions_module.TOP_ROWS_IN_ONE_TASK = saved
+    assert [tuple(r) for r in deep] == [tuple(r) for r in near]
+    assert [r["position"] for r in deep] == list(range(40, 65))
