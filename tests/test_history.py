@@ -50,3 +50,28 @@ def test_previous_in_group_spans_partitions(spark):
         + [("v", 100, 1, None), ("w", 200, 2, None), ("w", 201, 3, 2)]
     )
     assert got == want
+
+
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_running_sum_in_group_spans_partitions(spark, inclusive):
+    from lakeshore.operators.ordered import range_partitioned, running_sum_in_group
+
+    # One hot group spread over most partitions, small groups around it, and an empty-valued group.
+    rows = [("a", 1, 5)] + [("h", i, i % 7) for i in range(300)] + [("m", 0, 2), ("m", 1, 0)] + [
+        ("z", i, 1) for i in range(30)
+    ]
+    df = spark.createDataFrame(rows, "g string, o int, v int")
+    parts = range_partitioned(df, ["g", "o"], partitions=9)
+    assert parts.select("_pid").distinct().count() > 3
+    got = sorted(tuple(r) for r in running_sum_in_group(parts, "g", ["o"], "v", "s", inclusive).drop("_pid").collect())
+    want = []
+    for g in sorted({r[0] for r in rows}):
+        seen = None
+        for _, o, v in sorted(r for r in rows if r[0] == g):
+            if inclusive:
+                seen = (seen or 0) + v
+                want.append((g, o, v, seen))
+            else:
+                want.append((g, o, v, seen))
+                seen = (seen or 0) + v
+    assert got == sorted(want)
