@@ -95,7 +95,8 @@ def running_sum_in_group(
     """Add `name` = the sum of `value` over earlier rows of the same group (and this row if `inclusive`).
 
     `parts` comes from `range_partitioned` on (`group`, *`order`); `group`
-    must not be null and (`group`, *`order`) must be unique per row. A group may
+    must not be null, and rows tied on (`group`, *`order`) are summed in an
+    arbitrary order among themselves. A group may
     span partitions: only the first group of a partition can have started
     before it, and its rows there sit at the end of earlier partitions, so a
     table of one row per partition carries their sum across the boundary.
