@@ -125,3 +125,31 @@ def running_sum_in_group(
         F.col("_local").isNull() & from_before.isNull(), F.lit(None)
     ).otherwise(F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(from_before, F.lit(0)))
     return joined.withColumn(name, total).drop("_local", "_first", "_carry")
+
+
+def running_sum_by_chunk(
+    df: DataFrame, group: str, position: str, value: str, name: str, inclusive: bool = True, chunk: int = 65536
+) -> DataFrame:
+    """Add `name` = the sum of `value` over earlier rows of the same group (and this row if `inclusive`).
+
+    For an integer `position` (such as a line number), rows are cut into
+    chunks of `chunk` consecutive positions per group: each chunk sums its own
+    rows in one task, and a table of chunk totals (one row per chunk) adds the
+    sum of the group's earlier chunks. A huge group spreads over many tasks
+    without a range sample or a checkpoint, and the rows are shuffled once:
+    the join with the chunk totals reuses the window's partitioning. Keeps a
+    `_chunk` column, so later sums over the same chunks shuffle nothing;
+    drop it when done.
+    """
+    chunked = df if "_chunk" in df.columns else df.withColumn("_chunk", F.floor(F.col(position) / F.lit(chunk)))
+    frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
+    local = Window.partitionBy(group, "_chunk").orderBy(position).rowsBetween(*frame)
+    summed = chunked.withColumn("_local", F.sum(value).over(local))
+    totals = chunked.groupBy(group, "_chunk").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(group, "_chunk", F.sum("_total").over(earlier).alias("_carry"))
+    joined = summed.join(carry, [group, "_chunk"], "left")
+    total = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
+    )
+    return joined.withColumn(name, total).drop("_local", "_carry")

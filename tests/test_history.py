@@ -75,3 +75,27 @@ def test_running_sum_in_group_spans_partitions(spark, inclusive):
                 want.append((g, o, v, seen))
                 seen = (seen or 0) + v
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_running_sum_by_chunk_spans_chunks(spark, inclusive):
+    from lakeshore.operators.ordered import running_sum_by_chunk
+
+    # A hot group over many chunks with gaps in its positions, and small groups beside it.
+    rows = [("a", 1, 5)] + [("h", i, i % 7) for i in range(0, 600, 2)] + [("m", 0, 2), ("m", 9, 0)] + [
+        ("z", i, 1) for i in range(30)
+    ]
+    df = spark.createDataFrame(rows, "g string, o int, v int")
+    got = running_sum_by_chunk(df, "g", "o", "v", "s", inclusive, chunk=16).drop("_chunk")
+    got = sorted(tuple(r) for r in got.collect())
+    want = []
+    for g in sorted({r[0] for r in rows}):
+        seen = None
+        for _, o, v in sorted(r for r in rows if r[0] == g):
+            if inclusive:
+                seen = (seen or 0) + v
+                want.append((g, o, v, seen))
+            else:
+                want.append((g, o, v, seen))
+                seen = (seen or 0) + v
+    assert got == sorted(want)
