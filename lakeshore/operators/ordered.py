@@ -141,6 +141,8 @@ def running_sum_by_chunk(
     `_chunk` column, so later sums over the same chunks shuffle nothing;
     drop it when done.
     """
+    if chunk < 1:
+        raise ValueError("chunk must be at least 1")
     chunked = df if "_chunk" in df.columns else df.withColumn("_chunk", F.floor(F.col(position) / F.lit(chunk)))
     frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
     local = Window.partitionBy(group, "_chunk").orderBy(position).rowsBetween(*frame)
