@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 
 from lakeshore.tables import read_table
 from lakeshore.workspace import fresh_dir
@@ -49,6 +50,8 @@ def map_texts(
     for field in added:
         out = out.add(field)
 
+    types = [to_arrow_type(field.dataType) for field in added]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(text).cast(pa.binary())
@@ -56,9 +59,8 @@ def map_texts(
             for start, stop in slices(texts):
                 columns = rows(texts[start:stop].to_pylist())
                 part = keep.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, *(pa.array(columns[f.name]) for f in added)], [*carried, *added.names]
-                )
+                made = [pa.array(columns[name], kind) for name, kind in zip(added.names, types, strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *made], [*carried, *added.names])
 
     return df.mapInArrow(run, out)
 
