@@ -13,6 +13,7 @@ from __future__ import annotations
 import codecs
 import hashlib
 import json
+import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -199,9 +200,13 @@ class Decoder:
         return text
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
-    """Read a tokenizer's JSON file from the driver's disk."""
-    with open(path, encoding="utf-8") as file:
+def read_vocabulary(path: str | None = None) -> Vocabulary:
+    """Read a tokenizer's JSON file from the driver's disk.
+
+    Without a path it is `word_bpe_49k.json` in the folder that the environment
+    variable TOKENIZER_DIR names.
+    """
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         return Vocabulary.from_json(file.read())
 
 
@@ -234,12 +239,34 @@ def token_digests(df: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
 
 
 def token_ids(df: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Replace the text by its token ids, an array of integers."""
+    """Replace the text by its token `ids` and by `decoded`, the text that they stand for.
+
+    The decoded text is in lower case, with one space after every word.
+    """
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    workers: dict[str, Encoder] = {}
+    workers: dict[str, tuple[Encoder, Decoder]] = {}
 
     def rows(texts: list[bytes | None]) -> dict[str, object]:
-        encoder = workers.setdefault("own", Encoder(shared.value)) if not workers else workers["own"]
-        return {"ids": [np.concatenate([*encoder.parts((t or b"").decode()), np.empty(0, "<u4")]) for t in texts]}
+        if not workers:
+            workers["own"] = Encoder(shared.value), Decoder.of_text(shared.value)
+        encoder, decoder = workers["own"]
+        ids = [np.concatenate([*encoder.parts((t or b"").decode()), np.empty(0, "<u4")]) for t in texts]
+        return {"ids": [i.astype(np.int32) for i in ids], "decoded": [decoder.feed(i.tolist(), last=True) for i in ids]}
+
+    return map_texts(df, text, "ids array<int>, decoded string", rows)
+
+
+def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document and decode its ids again.
+
+    Columns: doc_id, n_tokens, ids_sha256, decoded_sha256.
+    """
+    return token_digests(documents(spark, root).select("doc_id", "text"), read_vocabulary())
+
 
-    return map_texts(df, text, "ids array<int>", rows)
+def with_token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents with their token `ids` and the text that these stand for, `decoded`."""
+    vocabulary = read_vocabulary()
+    everything = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    found = token_ids(docs.select(everything, F.col("text").alias("encoded_text")), vocabulary, "encoded_text")
+    return found.select(*(F.col(f"row.`{c}`") for c in docs.columns), "ids", "decoded")
