@@ -265,8 +265,12 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents with their token `ids` and the text that these stand for, `decoded`."""
+    """The documents with their token `ids` and the text that these stand for, `decoded`.
+
+    Columns that had one of these names are replaced.
+    """
     vocabulary = read_vocabulary()
+    others = [c for c in docs.columns if c.lower() not in ("ids", "decoded")]
     everything = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     found = token_ids(docs.select(everything, F.col("text").alias("encoded_text")), vocabulary, "encoded_text")
-    return found.select(*(F.col(f"row.`{c}`") for c in docs.columns), "ids", "decoded")
+    return found.select(*(F.col(f"row.`{c}`") for c in others), "ids", "decoded")

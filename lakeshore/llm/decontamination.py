@@ -135,10 +135,12 @@ def marked_places(docs: DataFrame, lengths: list[int], marked: np.ndarray) -> Da
 def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Which benchmark items occur in which document, and how many of its words they cover.
 
-    `docs` holds (doc_id, text), `items` (item_id, text). Returns one row per row
-    of `docs`: doc_id, n_words, n_hit, items (their sorted ids as text). A null
-    or empty text has no words; such an item is never found.
+    `docs` holds a text and columns to carry along, `items` (item_id, text).
+    Returns one row per row of `docs`: those columns, n_words, n_hit, items
+    (their sorted ids as text). A null or empty text has no words; such an item
+    is never found.
     """
+    carried = [c for c in docs.columns if c != "text"]
     windows = stored(item_windows(items), "benchmark-windows")
     sizes = windows.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("n")).distinct()
     lengths = sorted(r["n"] for r in sizes.collect())  # at most SHINGLE_WORDS numbers
@@ -161,11 +163,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     covered = stretches.select("row", fresh.alias("fresh")).groupBy("row").agg(F.sum("fresh").alias("n_hit"))
     named = found.groupBy("row").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     return (
-        read.select("row", "doc_id", "n_words")
+        read.select("row", *carried, "n_words")
         .join(covered, "row", "left")
         .join(named, "row", "left")
         .select(
-            "doc_id",
+            *carried,
             "n_words",
             F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
             F.coalesce("items", F.array().cast("array<string>")).alias("items"),
@@ -194,6 +196,11 @@ def contamination(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that are not contaminated, with all their columns."""
-    found = benchmark_overlap(docs.select("doc_id", "text"), read_table(spark, root, BENCHMARK))
-    return docs.join(found.where(contaminated()).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that are not contaminated, with all their columns.
+
+    Rows that share a doc_id are judged each by its own text.
+    """
+    digest = F.sha2("text", 256)
+    found = benchmark_overlap(docs.select(digest.alias("digest"), "text"), read_table(spark, root, BENCHMARK))
+    dropped = found.where(contaminated()).select(F.col("digest").alias("contaminated_digest")).distinct()
+    return docs.join(dropped, digest == F.col("contaminated_digest"), "left_anti")

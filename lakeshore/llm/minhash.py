@@ -212,8 +212,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable.
     A document without words has an empty set and is linked with nothing. Equal
-    rows get equal results, and rows that share a doc_id are judged each by its
-    own text.
+    rows get equal results. Where texts share a doc_id, links of one may count for
+    the other.
     """
     found = stored(sketches(docs), "sketches")
     classes = found.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
@@ -246,11 +246,16 @@ def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     Columns: doc_id, n_shingles, component_id, kept.
     """
     found = near_duplicates(documents(spark, root).select("doc_id", "text"))
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each component, with all its columns."""
-    found = near_duplicates(docs.select("doc_id", "text"))
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each component, with all its columns.
+
+    A document is known by its id and text, so rows that share an id, or have
+    none, go or stay each by its own text. Equal rows stay or go together.
+    """
+    identity = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(identity.alias("doc_id"), "text"))
+    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("dropped"))
+    return docs.join(dropped, identity == F.col("dropped"), "left_anti")
