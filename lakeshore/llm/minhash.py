@@ -223,9 +223,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bands = leaders.select("node", F.explode("bands").alias("key")).distinct()
     shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
     members = stored(bands.join(shared, "key", "left_semi"), "band-members")
-    candidates = members.select("node").distinct()
+    # Stored by itself, so that Spark knows its size and can often fetch the texts without moving all of them.
+    candidates = stored(members.select("node").distinct(), "candidates")
     bits = stored(leaders.join(candidates, "node", "left_semi").select("node", "n_shingles", "bits"), "bits")
-    texts = docs.join(bits.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = docs.join(candidates.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
     sets = stored(shingle_sets(texts.withColumnRenamed("doc_id", "node")), "shingle-sets")
 
     members = stored(members.join(linkable(sets), "node"), "linkable-members")
