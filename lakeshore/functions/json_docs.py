@@ -22,6 +22,14 @@ from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
 
+# Spark would also accept single quotes and NaN, which JSON doesn't have.
+JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": CORRUPT,
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
 ENTITY_FIELDS = ["id", "name", "weight", "height", "types", "stats", "species"]
 LISTING_FIELDS = ["count", "next", "previous", "results"]
 SPECIES_FIELDS = ["id", "name", "generation"]
@@ -39,7 +47,7 @@ def decode_object(body: Column | str, fields: Iterable[str]) -> Column:
     body that is not a JSON object.
     """
     schema = ", ".join([*(f"`{f}` variant" for f in fields), f"{CORRUPT} string"])
-    return F.from_json(body, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(body, schema, JSON_OPTIONS)
 
 
 def parses(decoded: Column) -> Column:

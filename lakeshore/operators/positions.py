@@ -8,11 +8,9 @@ deterministically, as a file scan or a checkpointed table does.
 
 `positions` numbers a small ordered table, such as one row per distinct value
 of a categorical column, with `row_number` over a global order.
-`first_rows_in_order` serves page requests (limit after offset). For a near
-page Spark keeps only the top `offset + limit` rows per task and merges them
-in one task; a deep page (past `TOP_ROWS_IN_ONE_TASK`) instead sorts the whole
+`first_rows_in_order` serves page requests (limit after offset): it sorts the
 table across range partitions and numbers it with `with_row_ids`, so no task
-ever holds more than its own partition.
+holds more than its own partition, however deep the page.
 """
 
 from __future__ import annotations
@@ -45,10 +43,6 @@ def positions(df: DataFrame, order: Sequence[Column], name: str = "position") ->
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-# The most rows a page request may merge in one task; deeper pages sort in parallel.
-TOP_ROWS_IN_ONE_TASK = 100_000
-
-
 def first_rows_in_order(df: DataFrame, order: Sequence[Column], offset: int, limit: int, name: str = "position") -> DataFrame:
     """Rows numbered `offset` to `offset + limit - 1` (0-based) in the given order.
 
@@ -56,11 +50,7 @@ def first_rows_in_order(df: DataFrame, order: Sequence[Column], offset: int, lim
     """
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must not be negative")
-    if offset + limit > TOP_ROWS_IN_ONE_TASK:
-        # The checkpoint fixes each row's partition, as `with_row_ids` requires.
-        numbered = with_row_ids(df.orderBy(*order).checkpoint(), "_row")
-        wanted = (F.col("_row") > offset) & (F.col("_row") <= offset + limit)
-        return numbered.where(wanted).withColumn(name, F.col("_row") - 1).drop("_row")
-    top = df.orderBy(*order).limit(offset + limit)
-    numbered = top.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
-    return numbered.where(F.col(name) >= offset)
+    # The checkpoint fixes each row's partition, as `with_row_ids` requires.
+    numbered = with_row_ids(df.orderBy(*order).checkpoint(), "_row")
+    wanted = (F.col("_row") > offset) & (F.col("_row") <= offset + limit)
+    return numbered.where(wanted).withColumn(name, F.col("_row") - 1).drop("_row")

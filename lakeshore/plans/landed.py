@@ -55,7 +55,7 @@ def label_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_measures(spark: SparkSession, root: str) -> DataFrame:
     """Each row's non-null normalised measures ordered from weakest to strongest."""
-    numbered = with_row_ids(landed_rows(spark, root), "row_number")
+    numbered = with_row_ids(landed_rows(spark, root).checkpoint(), "row_number")
     return M.rank_measures(M.normalize_by_max(numbered, MEASURES), MEASURES, id_col="row_number")
 
 

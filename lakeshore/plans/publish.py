@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import measures as M
 from lakeshore.operators import reports as R
-from lakeshore.sources.csv_files import read_csv, write_csv
+from lakeshore.sources.csv_files import CSV_OPTIONS, read_csv, write_csv
 from lakeshore.tables import FLAT_COLUMNS, FLAT_SCHEMA, LANDED_ROWS, LANDED_SCHEMA, MEASURES, table_path
 from lakeshore.workspace import fresh_dir, shared_root
 
@@ -82,7 +82,7 @@ def run_sql_to_results(spark: SparkSession, sql: str, results_root: str) -> Data
     that write, create or drop fail before anything runs, and the result
     location is chosen here, never by the query.
     """
-    result = spark.sql(f"SELECT * FROM ({sql}) AS user_query")
+    result = spark.sql(f"SELECT * FROM ({sql}\n) AS user_query")
     path = f"{results_root.rstrip('/')}/query-{uuid.uuid4().hex}"
     result.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -114,7 +114,7 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], fmt: str
     """
     writer = df.hint("rebalance", *columns).write.format(fmt).mode(mode).partitionBy(*columns)
     if fmt == "csv":
-        writer = writer.options(header="true", quote='"', escape='"')
+        writer = writer.options(**CSV_OPTIONS)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")
     try:
@@ -220,7 +220,7 @@ def publish(report: DataFrame, reports_root: str, run_ts: str) -> str:
     distinct types and generations), so it is written as a single CSV file.
     """
     path = f"{reports_root.rstrip('/')}/report-{run_ts}"
-    report.coalesce(1).write.mode("errorifexists").options(header="true", quote='"', escape='"').csv(path)
+    write_csv(report.coalesce(1), path, mode="errorifexists")
     return path
 
 

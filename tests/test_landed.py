@@ -1,7 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.operators import positions as positions_module
 from lakeshore.operators.positions import first_rows_in_order
 from lakeshore.plans import landed as L
 from tests.conftest import assert_same_rows, data_root
@@ -37,16 +36,15 @@ def test_matches_sql(spark, root, job, sql):
     assert_same_rows(job(spark, path), path, sql)
 
 
-def test_deep_page_matches_near_page(spark):
-    # Made-up ids with gaps and a null; the deep path must number them as the near path does.
-    ids = spark.createDataFrame([(v,) for v in [None, *range(3, 400, 3), 7, 1000]], "entity_id int").repartition(5)
-    order = [F.col("entity_id").asc_nulls_first()]
-    near = first_rows_in_order(ids, order, 40, 25).orderBy("position").collect()
-    saved = positions_module.TOP_ROWS_IN_ONE_TASK
-    positions_module.TOP_ROWS_IN_ONE_TASK = 10
-    try:
-        deep = first_rows_in_order(ids, order, 40, 25).orderBy("position").collect()
-    finally:
-        positions_module.TOP_ROWS_IN_ONE_TASK = saved
-    assert [tuple(r) for r in deep] == [tuple(r) for r in near]
-    assert [r["position"] for r in deep] == list(range(40, 65))
+def test_pages_follow_the_order(spark):
+    # Made-up ids with gaps and a null.
+    ids = [None, *range(3, 400, 3), 7, 1000]
+    df = spark.createDataFrame([(v,) for v in ids], "entity_id int").repartition(5)
+    page = first_rows_in_order(df, [F.col("entity_id").asc_nulls_first()], 40, 25).orderBy("position").collect()
+    ordered = [None, *sorted(v for v in ids if v is not None)]
+    assert [(r["entity_id"], r["position"]) for r in page] == [(ordered[i], i) for i in range(40, 65)]
+
+
+def test_ranked_measures_have_dense_row_numbers(spark):
+    numbers = [r["row_number"] for r in L.rank_measures(spark, data_root("sf0.001")).select("row_number").distinct().collect()]
+    assert sorted(numbers) == list(range(1, L.landed_rows(spark, data_root("sf0.001")).count() + 1))

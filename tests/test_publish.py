@@ -1,5 +1,6 @@
 import pytest
 
+from lakeshore.sources.csv_files import read_csv
 from lakeshore.plans import landed as L
 from lakeshore.plans import publish as P
 from tests.conftest import assert_same_rows, data_root, rows_of_spark
@@ -86,3 +87,18 @@ def test_run_lake_sql_refuses_statements(spark):
     with pytest.raises(Exception):
         P.run_lake_sql(spark, path, "DROP TABLE creature_lake.landed_rows")
     assert spark.catalog.tableExists("creature_lake.landed_rows")
+
+
+def test_csv_copies_keep_edge_spaces(spark, tmp_path):
+    # Made-up types that differ only in spaces.
+    types = ["tide", " tide", "tide ", ""]
+    df = spark.createDataFrame([(t, i) for i, t in enumerate(types)], "name string, generation int")
+    P.write_partitioned(df, f"{tmp_path}/rows", ["generation"], "csv")
+    back = P.read_partitioned(spark, f"{tmp_path}/rows", "name string, generation int", ["generation", "name"], "csv")
+    assert {r["generation"]: r["name"] for r in back.collect()} == dict(enumerate(types))
+    path = P.publish(df, f"{tmp_path}/reports", "now")
+    assert {r["name"] for r in read_csv(spark, path, "name string, generation int").collect()} == set(types)
+
+
+def test_lake_sql_may_end_in_a_comment(spark, tmp_path):
+    assert P.run_sql_to_results(spark, "SELECT 1 AS one -- a comment", str(tmp_path)).first()["one"] == 1
