@@ -18,13 +18,6 @@ TURNS_PER_ROW = 64
 LEARNED_ROLE = "assistant"
 
 
-def _turns(conversations: DataFrame, side: str) -> DataFrame:
-    """One row per conversation and turn, with the sorted distinct (role, text) given for it."""
-    said = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    return conversations.groupBy("conv_id", turn.alias("turn")).agg(F.array_sort(F.collect_set(said)).alias(side))
-
-
 def _header(role: Column) -> Column:
     return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"))
 
@@ -42,8 +35,11 @@ def _segments(said: Column) -> Column:
     return F.flatten(F.transform(said, parts))
 
 
-def preference_examples(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Pair conversations (conv_id, turn, role, text) by conv_id and render them.
+def preference_examples(messages: DataFrame) -> DataFrame:
+    """Render pairs of conversations with the same conv_id.
+
+    `messages` has conv_id, turn, role, text, in_chosen and in_rejected. A
+    message that both conversations have may be one row or two.
 
     Returns conv_id, part, prompt, chosen, rejected. `prompt` is the common
     beginning; the completions are arrays of (text, learn). Parts of up to 64
@@ -54,27 +50,45 @@ def preference_examples(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     turn are ordered by role and text, repeated ones count once, and a null role
     or text is an empty one. Conversations without an id belong to no pair and
     form one of their own.
+
+    Texts are moved once, to their part. What a part needs to know of earlier
+    ones is found from hashes.
     """
-    left, right = _turns(chosen, "chosen"), _turns(rejected, "rejected").withColumnsRenamed({"conv_id": "id", "turn": "n"})
-    same_turn = left["conv_id"].eqNullSafe(right["id"]) & (left["turn"] == right["n"])
-    turns = left.join(right, same_turn, "full").select(
-        F.coalesce("conv_id", "id").alias("conv_id"), F.coalesce("turn", "n").alias("turn"), "chosen", "rejected"
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    said = messages.select(
+        # As a field, a null id equals another one in joins too.
+        F.struct("conv_id").alias("pair"),
+        F.floor(turn / TURNS_PER_ROW).alias("part"),
+        turn.alias("turn"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        "in_chosen",
+        "in_rejected",
     )
-    differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
-    forks = turns.groupBy("conv_id").agg(F.min(F.when(differs, F.col("turn"))).alias("fork"))
-    forks = forks.withColumnRenamed("conv_id", "id")
-    placed = turns.join(forks, turns["conv_id"].eqNullSafe(forks["id"])).drop("id")
-
-    common = F.col("fork").isNull() | (F.col("turn") < F.col("fork"))
-    rows = placed.groupBy("conv_id", F.floor(F.col("turn") / TURNS_PER_ROW).alias("part")).agg(
-        F.array_sort(F.collect_list(F.struct("turn", common.alias("common"), "chosen", "rejected"))).alias("turns")
+    both = said.groupBy("pair", "part", "turn", F.xxhash64("role", "text")).agg(
+        (F.max("in_chosen") & F.max("in_rejected")).alias("common")
     )
-    nothing = F.array().cast("array<struct<text:string,learn:boolean>>")
+    forks = both.where("NOT common").groupBy("pair").agg(F.min("part").alias("forked"))
+    after_fork = said.select("pair", "part").distinct().join(forks, "pair").where("part > forked")
+
+    message = F.struct("turn", "role", "text", "in_chosen", "in_rejected")
+    parts = said.groupBy("pair", "part").agg(F.collect_set(message).alias("messages"))
+    parts = parts.join(after_fork.select("pair", "part", F.lit(True).alias("late")), ["pair", "part"], "left")
+
+    def side(flag: str) -> Column:
+        own = F.filter("messages", lambda m: m[flag])
+        return F.array_sort(F.array_distinct(F.transform(own, lambda m: F.struct(m["turn"], m["role"], m["text"]))))
+
+    parts = parts.select("pair", "part", "late", side("in_chosen").alias("chosen"), side("in_rejected").alias("rejected"))
+    lone = F.concat(F.array_except("chosen", "rejected"), F.array_except("rejected", "chosen"))
+    fork = F.array_min(F.transform(lone, lambda m: m["turn"]))
+    parts = parts.withColumn("fork", F.when(F.col("late"), F.lit(-(2**63))).otherwise(fork))
+
+    def common(m: Column) -> Column:
+        return F.col("fork").isNull() | (m["turn"] < F.col("fork"))
 
-    def completion(side: str) -> Column:
-        after = F.filter("turns", lambda t: ~t["common"])
-        return F.flatten(F.transform(after, lambda t: F.coalesce(_segments(t[side]), nothing))).alias(side)
+    def completion(name: str) -> Column:
+        return _segments(F.filter(name, lambda m: ~common(m))).alias(name)
 
-    shared = F.flatten(F.transform(F.filter("turns", lambda t: t["common"]), lambda t: _segments(t["chosen"])))
-    prompt = F.array_join(F.transform(shared, lambda s: s["text"]), "").alias("prompt")
-    return rows.select("conv_id", "part", prompt, completion("chosen"), completion("rejected"))
+    prompt = F.array_join(F.transform(_segments(F.filter("chosen", common)), lambda s: s["text"]), "").alias("prompt")
+    return parts.select("pair.conv_id", "part", prompt, completion("chosen"), completion("rejected"))

@@ -1,10 +1,11 @@
 from lakeshore.llm.preference_chat import preference_examples
 
-SCHEMA = "conv_id long, turn int, role string, text string"
+SCHEMA = "conv_id long, turn int, role string, text string, in_chosen boolean, in_rejected boolean"
 
 
 def render(spark, chosen, rejected):
-    found = preference_examples(spark.createDataFrame(chosen, SCHEMA), spark.createDataFrame(rejected, SCHEMA))
+    messages = [(*m, True, False) for m in chosen] + [(*m, False, True) for m in rejected]
+    found = preference_examples(spark.createDataFrame(messages, SCHEMA))
     return {(r["conv_id"], r["part"]): (r["prompt"], *("".join(s["text"] for s in r[c] if s["learn"]) for c in ("chosen", "rejected"))) for r in found.collect()}
 
 
@@ -34,3 +35,18 @@ def test_long_conversations_fill_several_parts(spark):
     said = "".join(found[1, part][0] for part in range(3))
     assert said.count("<|im_start|>") == 100
     assert found[1, 2][1].count("<|im_end|>") == 22
+
+
+def test_parts_after_a_difference_have_no_prompt(spark):
+    turns = [(i, n, "assistant", str(n)) for i in (1, None) for n in range(150)]
+    found = render(spark, turns, [t if t[1] != 70 else (*t[:3], "other") for t in turns])
+    for i in (1, None):
+        assert [found[i, part][0].count("<|im_start|>") for part in range(3)] == [64, 6, 0]
+        assert found[i, 2][1] == found[i, 2][2] != ""
+
+
+def test_a_message_of_both_sides_may_be_one_row(spark):
+    rows = [(1, 0, "user", "Hi", True, True), (1, 1, "assistant", "Yes", True, False), (1, 1, "assistant", "No", False, True)]
+    (found,) = preference_examples(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert found["prompt"] == "<|im_start|>user\nHi<|im_end|>\n"
+    assert [s["text"] for s in found["chosen"]] == ["<|im_start|>assistant\n", "Yes<|im_end|>\n"]
