@@ -99,7 +99,8 @@ def fit(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, centroids:
     idf = inverse_frequencies(rows)
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) * F.col("rows")
-    sample = rows.select("doc_id", "text", "lang").join(sizes, "lang").where(chance < F.lit(per_language << 30))
+    # One small row per language, fewer than the model has; without a shuffle only sampled texts move.
+    sample = rows.select("doc_id", "text", "lang").join(F.broadcast(sizes), "lang").where(chance < F.lit(per_language << 30))
 
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
         points = vectors([t.encode() for t in group.sort_values(["doc_id", "text"])["text"]], idf)
