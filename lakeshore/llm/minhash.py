@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash and exact confirmation.
 
 A document's set holds its distinct 5-word shingles. Documents are linked when
-their sets share at least 85 % of their union. Candidates have a band of
+their sets share enough of their union, 85 % unless told otherwise. Candidates have a band of
 MinHash minima in common; the packed low bits of all minima then estimate the
 similarity, corrected for bits that agree by chance (Li and König 2010), and
 only pairs that may reach the bound are compared by their full sets.
@@ -27,14 +27,18 @@ SHINGLE_WORDS = 5
 # Least shared part of two linked sets' union, in percent.
 SHARED_PERCENT = 85
 
-# At 85 % similarity all 20 bands of 5 minima differ once in 100,000 pairs.
-BANDS, ROWS = 20, 5
-MINIMA = BANDS * ROWS
+# The same where one document of each group is kept for training.
+DISTINCT_PERCENT = 80
+
+MINIMA = 100
+
+# Pairs at the bound that may have no band in common, at most.
+MISSED = 1 / 50_000
 
 # Low bits kept of each minimum, and minima packed into one 64-bit number.
 BITS, PACKED = 2, 25
 
-# An estimate has a standard deviation of about 0.04 at the bound; pairs below this are far from it.
+# An estimate has a standard deviation of about 0.05 at a bound of 80 %; pairs below this are far from it.
 LEAST_ESTIMATE = 0.6
 
 # Shingles in a block of sets that one task compares with another block, about.
@@ -44,6 +48,14 @@ _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)).astype(np.uint32) | np
 _OFFSETS = mix(np.arange(1001, MINIMA + 1001, dtype=np.uint64)).astype(np.uint32)
 
 
+def band_rows(shared_percent: int) -> int:
+    """The most minima in a band with which pairs at the bound are still found: 5 for 85 %, 4 for 80 %."""
+    for rows in (10, 5, 4, 2):
+        if (1 - (shared_percent / 100) ** rows) ** (MINIMA // rows) <= MISSED:
+            return rows
+    return 1
+
+
 def shingle_set(raw: bytes | None) -> np.ndarray:
     """The sorted hashes of the text's distinct shingles; a shorter text is one shingle."""
     words = word_hashes(raw, SPACED_LOWER)
@@ -64,10 +76,11 @@ def set_key(hashes: np.ndarray) -> bytes:
     return blake2b(hashes.tobytes(), digest_size=16).digest()
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, per_band: int) -> DataFrame:
     """Replace the text by the size and key of its shingle set, its bands and its packed bits."""
-    weights = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-    band_number = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+    n_bands = MINIMA // per_band
+    weights = mix(np.arange(1, per_band + 1, dtype=np.uint64)) | np.uint64(1)
+    band_number = mix(np.arange(1, n_bands + 1, dtype=np.uint64))
     shifts = (np.arange(PACKED) * BITS).astype(np.uint64)
 
     def rows(texts: list[bytes | None]) -> dict[str, object]:
@@ -75,7 +88,7 @@ def sketches(docs: DataFrame) -> DataFrame:
         for raw in texts:
             hashes = shingle_set(raw)
             lowest = minima(hashes)
-            joined = mix((lowest.reshape(BANDS, ROWS) * weights).sum(axis=1, dtype=np.uint64) + band_number)
+            joined = mix((lowest.reshape(n_bands, per_band) * weights).sum(axis=1, dtype=np.uint64) + band_number)
             low = (lowest & np.uint64(2**BITS - 1)).reshape(-1, PACKED)
             sizes.append(hashes.size)
             keys.append(set_key(hashes))
@@ -107,7 +120,7 @@ def estimate(a: Column, b: Column) -> Column:
     return (1 - wrong / MINIMA - chance) / (1 - chance)
 
 
-def linkable(sets: DataFrame) -> DataFrame:
+def linkable(sets: DataFrame, shared_percent: int) -> DataFrame:
     """The (node, size, rank) of nodes that may have a link at all.
 
     A shingle that no other node has counts against every link of its node, and
@@ -118,18 +131,18 @@ def linkable(sets: DataFrame) -> DataFrame:
     lone = single.groupBy("node").agg(F.count(F.lit(1)).alias("lone"))
     placed = sets.select("node", F.size("shingles").alias("size")).join(lone, "node", "left")
     shared = F.col("size") - F.coalesce("lone", F.lit(0))
-    possible = placed.where(100 * shared >= SHARED_PERCENT * F.col("size"))
+    possible = placed.where(100 * shared >= shared_percent * F.col("size"))
     return possible.select("node", "size", (1 - shared / F.col("size")).alias("rank"))
 
 
-def central_links(members: DataFrame, bits: DataFrame, sets: DataFrame) -> DataFrame:
+def central_links(members: DataFrame, bits: DataFrame, sets: DataFrame, shared_percent: int) -> DataFrame:
     """Links (a, b) between each node and the most central nodes of its bands.
 
     Per band and level of size that is the node with the fewest shingles of its
     own, likely the text that others were copied from. Pairs whose packed bits
     rule out the bound are not compared further.
     """
-    level = F.floor(F.log(F.greatest("size", F.lit(1))) / math.log(100 / SHARED_PERCENT))
+    level = F.floor(F.log(F.greatest("size", F.lit(1))) / math.log(100 / shared_percent))
     ranked = members.withColumns({"place": F.struct("rank", "node"), "level": level})
     centres = ranked.groupBy("key", "level").agg(F.min("place").alias("centre"))
     pairs = ranked.join(centres, ["key", "level"]).select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
@@ -144,10 +157,10 @@ def central_links(members: DataFrame, bits: DataFrame, sets: DataFrame) -> DataF
     full = beside(close.select("a", "b"), sets, "shingles")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - both
-    return full.where(100 * both >= SHARED_PERCENT * union).select("a", "b").distinct()
+    return full.where(100 * both >= shared_percent * union).select("a", "b").distinct()
 
 
-def remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+def remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame, shared_percent: int) -> DataFrame:
     """Links between nodes that share a band but are in different components so far.
 
     In each band the nodes outside the largest component are compared with all
@@ -179,12 +192,12 @@ def remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                yield pa.RecordBatch.from_arrays([*map(pa.array, _linked(left.values, right.values))], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, _linked(left.values, right.values, shared_percent))], ["a", "b"])
 
     return beside.select("left", "right").mapInArrow(compare, "a long, b long").distinct()
 
 
-def _linked(left: pa.StructArray, right: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+def _linked(left: pa.StructArray, right: pa.StructArray, shared_percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of nodes of two blocks that are linked and in different components."""
     held = [b.field("shingles").flatten().to_numpy() for b in (left, right)]
     sizes = [b.field("shingles").value_lengths().to_numpy() for b in (left, right)]
@@ -203,19 +216,19 @@ def _linked(left: pa.StructArray, right: pa.StructArray) -> tuple[np.ndarray, np
         shared += holds[0] @ holds[1].T
     union = sizes[0][:, None] + sizes[1] - shared
     apart = left.field("component").to_numpy()[:, None] != right.field("component").to_numpy()
-    a, b = np.nonzero((100 * shared >= SHARED_PERCENT * union) & apart)
+    a, b = np.nonzero((100 * shared >= shared_percent * union) & apart)
     return left.field("node").to_numpy()[a], right.field("node").to_numpy()[b]
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group (doc_id, text) into components of linked documents.
+def near_duplicates(docs: DataFrame, shared_percent: int = SHARED_PERCENT) -> DataFrame:
+    """Group (doc_id, text) into components of documents that share that much of their shingles.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable.
     A document without words has an empty set and is linked with nothing. Equal
     rows get equal results. Where texts share a doc_id, links of one may count for
     the other.
     """
-    found = stored(sketches(docs), "sketches")
+    found = stored(sketches(docs, band_rows(shared_percent)), "sketches")
     classes = found.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     classes = stored(classes, "classes")
     leaders = found.join(classes, ["set_key", "doc_id"], "left_semi").withColumnRenamed("doc_id", "node")
@@ -229,10 +242,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.join(candidates.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
     sets = stored(shingle_sets(texts.withColumnRenamed("doc_id", "node")), "shingle-sets")
 
-    members = stored(members.join(linkable(sets), "node"), "linkable-members")
+    members = stored(members.join(linkable(sets, shared_percent), "node"), "linkable-members")
 
-    links = stored(central_links(members, bits, sets), "central-links")
-    more = remaining_links(members, connected_components(links), sets)
+    links = stored(central_links(members, bits, sets, shared_percent), "central-links")
+    more = remaining_links(members, connected_components(links), sets, shared_percent)
     components = connected_components(links.union(more))
     groups = classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     groups = groups.select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
@@ -257,6 +270,6 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     none, go or stay each by its own text. Equal rows stay or go together.
     """
     identity = F.xxhash64("doc_id", "text")
-    found = near_duplicates(docs.select(identity.alias("doc_id"), "text"))
+    found = near_duplicates(docs.select(identity.alias("doc_id"), "text"), DISTINCT_PERCENT)
     dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("dropped"))
     return docs.join(dropped, identity == F.col("dropped"), "left_anti")
