@@ -267,9 +267,16 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each component, with all its columns.
 
     A document is known by its id and text, so rows that share an id, or have
-    none, go or stay each by its own text. Equal rows stay or go together.
+    none, go or stay each by its own text. Of equal ones with words one row stays.
     """
     identity = F.xxhash64("doc_id", "text")
     found = near_duplicates(docs.select(identity.alias("doc_id"), "text"), DISTINCT_PERCENT)
     dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("dropped"))
-    return docs.join(dropped, identity == F.col("dropped"), "left_anti")
+    left = docs.join(dropped, identity == F.col("dropped"), "left_anti")
+    rows = found.where("n_shingles > 0 AND doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    # Only rows that have an equal one are moved to find it.
+    repeated = stored(rows.where("rows > 1").select(F.col("doc_id").alias("repeated")), "repeated-rows")
+    again = left.join(repeated, identity == F.col("repeated"), "left_semi")
+    once = again.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), identity.alias("identity"))
+    single = left.join(repeated, identity == F.col("repeated"), "left_anti")
+    return single.union(once.dropDuplicates(["identity"]).select("row.*"))

@@ -67,3 +67,11 @@ def test_documents_that_share_four_fifths_are_kept_once(spark):
     # Of 196 shingles, four changed words take 20 and five take 25, which leaves 81.5 and 77.4 % of the union shared.
     docs = documents(spark, [(1, numbered_words(200)), (2, numbered_words(200, {20, 60, 100, 140})), (3, numbered_words(200, {30, 70, 110, 150, 190}))])
     assert sorted(r["doc_id"] for r in minhash.keep_distinct(spark, docs, "").collect()) in ([1, 3], [2, 3])
+
+
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, numbered_words(80))] * 5 + [(2, "a text that occurs under one id only")] * 3 + [(None, "no id")] * 2 + [(3, "")] * 2
+    docs = documents(spark, rows)
+    kept = minhash.keep_distinct(spark, docs, "")
+    assert kept.schema == docs.schema
+    assert sorted(r["text"][:6] for r in kept.collect()) == ["", "", "a text", "no id", "w0 w1 "]
