@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Turns in one output row. A longer conversation fills several rows, so none is
-# gathered in one place whatever its length.
-TURNS_PER_ROW = 64
+from lakeshore.llm.tables import stored
+from lakeshore.operators.positions import with_row_ids
+
+# Different messages of a pair in one output row. A longer pair fills several rows,
+# so none is gathered in one place whatever its length, its turns and its id.
+MESSAGES_PER_ROW = 64
 
 LEARNED_ROLE = "assistant"
 
@@ -35,6 +38,25 @@ def _segments(said: Column) -> Column:
     return F.flatten(F.transform(said, parts))
 
 
+def _numbered(said: DataFrame) -> DataFrame:
+    """The part of each message of pairs that may fill several, and the turn where the pair's sides part.
+
+    Messages are known by a hash of their text, so that texts are not moved.
+    They are numbered along one global order, which no task holds alone.
+    """
+    long = said.groupBy("pair").agg(F.count("turn").alias("rows")).where(F.col("rows") > MESSAGES_PER_ROW)
+    long = stored(long.select("pair"), "long-pairs")
+    known = said.select("pair", "turn", "role", "print", "in_chosen", "in_rejected").join(long, "pair", "left_semi")
+    known = known.groupBy("pair", "turn", "role", "print").agg((F.max("in_chosen") & F.max("in_rejected")).alias("common"))
+    # The checkpoint fixes each row's place, as numbering requires.
+    known = with_row_ids(known.orderBy("pair", "turn", "role", "print").checkpoint(), "number")
+    pairs = known.groupBy("pair").agg(
+        F.min("number").alias("first"), F.min(F.when(~F.col("common"), F.col("turn"))).alias("forked")
+    )
+    part = F.floor((F.col("number") - F.col("first")) / MESSAGES_PER_ROW).alias("part")
+    return stored(known.join(pairs, "pair").select("pair", "turn", "role", "print", part, "forked"), "message-parts")
+
+
 def preference_examples(messages: DataFrame) -> DataFrame:
     """Render pairs of conversations with the same conv_id.
 
@@ -43,46 +65,42 @@ def preference_examples(messages: DataFrame) -> DataFrame:
 
     Returns conv_id, part, prompt, chosen, rejected. `prompt` is the common
     beginning; the completions are arrays of (text, learn). Parts of up to 64
-    turns, numbered from 0, follow one another. Completions of equal
+    different messages, numbered from 0, follow one another. Completions of equal
     conversations are empty, and so is what only one side has.
 
     Turns go by their number; a null number comes last. Messages that share a
-    turn are ordered by role and text, repeated ones count once, and a null role
+    turn are ordered by role and text within a part, repeated ones count once, and a null role
     or text is an empty one. Conversations without an id belong to no pair and
     form one of their own.
 
-    Texts are moved once, to their part. What a part needs to know of earlier
-    ones is found from hashes.
+    Texts of pairs that fit in one part are moved once. What a part needs to know
+    of earlier ones is found from hashes.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     said = messages.select(
         # As a field, a null id equals another one in joins too.
         F.struct("conv_id").alias("pair"),
-        F.floor(turn / TURNS_PER_ROW).alias("part"),
         turn.alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("print"),
         "in_chosen",
         "in_rejected",
     )
-    both = said.groupBy("pair", "part", "turn", F.xxhash64("role", "text")).agg(
-        (F.max("in_chosen") & F.max("in_rejected")).alias("common")
-    )
-    forks = both.where("NOT common").groupBy("pair").agg(F.min("part").alias("forked"))
-    after_fork = said.select("pair", "part").distinct().join(forks, "pair").where("part > forked")
-
+    said = said.join(_numbered(said), ["pair", "turn", "role", "print"], "left")
     message = F.struct("turn", "role", "text", "in_chosen", "in_rejected")
-    parts = said.groupBy("pair", "part").agg(F.collect_set(message).alias("messages"))
-    parts = parts.join(after_fork.select("pair", "part", F.lit(True).alias("late")), ["pair", "part"], "left")
+    parts = said.groupBy("pair", F.coalesce("part", F.lit(0).cast("long")).alias("part")).agg(
+        F.collect_set(message).alias("messages"), F.min("forked").alias("forked")
+    )
 
     def side(flag: str) -> Column:
         own = F.filter("messages", lambda m: m[flag])
         return F.array_sort(F.array_distinct(F.transform(own, lambda m: F.struct(m["turn"], m["role"], m["text"]))))
 
-    parts = parts.select("pair", "part", "late", side("in_chosen").alias("chosen"), side("in_rejected").alias("rejected"))
+    parts = parts.select("pair", "part", "forked", side("in_chosen").alias("chosen"), side("in_rejected").alias("rejected"))
     lone = F.concat(F.array_except("chosen", "rejected"), F.array_except("rejected", "chosen"))
     fork = F.array_min(F.transform(lone, lambda m: m["turn"]))
-    parts = parts.withColumn("fork", F.when(F.col("late"), F.lit(-(2**63))).otherwise(fork))
+    parts = parts.withColumn("fork", F.coalesce("forked", fork))
 
     def common(m: Column) -> Column:
         return F.col("fork").isNull() | (m["turn"] < F.col("fork"))

@@ -50,3 +50,17 @@ def test_a_message_of_both_sides_may_be_one_row(spark):
     (found,) = preference_examples(spark.createDataFrame(rows, SCHEMA)).collect()
     assert found["prompt"] == "<|im_start|>user\nHi<|im_end|>\n"
     assert [s["text"] for s in found["chosen"]] == ["<|im_start|>assistant\n", "Yes<|im_end|>\n"]
+
+
+def test_no_row_holds_more_than_its_share_whatever_ids_and_turns_are(spark):
+    rows = [(None, i % 20, "user", f"{i}", True, True) for i in range(1000)]
+    rows += [(1, None, "assistant", f"{i}", True, i > 0) for i in range(300)]
+    rows += [(2, 5, "assistant", f"{i}", False, True) for i in range(300)] * 2
+    found = preference_examples(spark.createDataFrame(rows, SCHEMA)).collect()
+    held = {None: 0, 1: 0, 2: 0}
+    for r in found:
+        n = r["prompt"].count("<|im_end|>") + max(len(r["chosen"]), len(r["rejected"])) // 2
+        assert n <= 64
+        held[r["conv_id"]] += n
+    assert held[None] == 1000 and held[2] == 300 and 300 <= held[1] <= 301
+    assert sorted(r["part"] for r in found if r["conv_id"] == 2) == [0, 1, 2, 3, 4]
