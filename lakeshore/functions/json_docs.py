@@ -5,12 +5,14 @@ VARIANT. Only the declared top-level fields are materialised, so large unused
 parts of a document (moves, sprites, flavour texts) are skipped by the parser.
 VARIANT leaves keep the JSON type of each value, which lets the decoders tell
 an integer `7` from a string `"7"`, and means a wrongly typed field never marks
-the whole document as corrupt: `_corrupt_record` is set only when the body is
-not a JSON object (bad syntax, truncation, an array, `null`, HTML).
-
-A body "parses" when `from_json` returns a struct with no corrupt record. A
-fetch is "usable" when its HTTP status is 2xx and its body parses. Field names
-match case-sensitively, so `Weight` is not `weight`.
+the whole document as unusable.
+
+A body "parses" when it is one JSON object and nothing else. Spark's parser stops
+at the end of a value, so the body is parsed as the first element of an array
+that ends in a mark: text after the object, a second object or an early bracket
+keep the mark from being the second and last element. A fetch is "usable" when
+its HTTP status is 2xx and its body parses. Field names match case-sensitively,
+so `Weight` is not `weight`.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+# The field that marks the end of the array in which a body is parsed.
+END = "_end"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 ENTITY_FIELDS = ["id", "name", "weight", "height", "types", "stats", "species"]
 LISTING_FIELDS = ["count", "next", "previous", "results"]
@@ -33,18 +37,18 @@ RESULTS_SCHEMA = "array<struct<url: string>>"
 
 
 def decode_object(body: Column | str, fields: Iterable[str]) -> Column:
-    """Decode a JSON object body, keeping each named field as a VARIANT.
-
-    The result is null for an empty body and carries `_corrupt_record` for a
-    body that is not a JSON object.
-    """
-    schema = ", ".join([*(f"`{f}` variant" for f in fields), f"{CORRUPT} string"])
-    return F.from_json(body, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """Decode a body that is one JSON object, keeping each named field as a VARIANT; else null."""
+    element = ", ".join([*(f"`{f}`: variant" for f in fields), f"{END}: boolean"])
+    body = F.col(body) if isinstance(body, str) else body
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{END}":true}}]')), f"array<struct<{element}>>", STRICT)
+    # The one-row array binds the parsed body to a name, so that it is parsed once.
+    whole = F.filter(F.array(both), lambda b: (F.size(b) == 2) & F.get(b, F.lit(1))[END])
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def parses(decoded: Column) -> Column:
     """True when the decoded body was a JSON object."""
-    return decoded.isNotNull() & decoded[CORRUPT].isNull()
+    return decoded.isNotNull()
 
 
 def ok_status(status: Column | str) -> Column:
