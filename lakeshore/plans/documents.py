@@ -67,22 +67,24 @@ def decode_entities(docs: DataFrame) -> DataFrame:
     `parsed` means a 2xx status and a JSON object body. `types` holds the
     type names in entry order, `stats` the (name, base_stat) entries.
     """
-    decoded = docs.withColumn("_d", J.decode_object(F.col("body"), J.ENTITY_FIELDS))
+    bodies = docs.withColumn("_d", J.decode_object(F.col("body"), J.ENTITY_FIELDS))
     parsed = J.usable("status", F.col("_d"))
     fields = J.entity_fields(F.col("_d"))
     typed = {"parsed": parsed}
     typed.update({k: F.when(parsed, v) for k, v in fields.items()})
     typed["id_ok"] = parsed & F.coalesce(fields["id_ok"], F.lit(False))
     keep = [c for c in docs.columns if c != "body"]
-    return J.evaluate_once(decoded, keep, typed)
+    return J.evaluate_once(bodies, keep, typed)
 
 
 def entity_docs(spark: SparkSession, root: str) -> DataFrame:
     """Every entity fetch with its decoded fields (the body itself is dropped)."""
-    docs = read_table(spark, root, CREATURE_DOCS).select(
-        "doc_id", "listing_id", "page_offset", "url", "status", "fetched_at", "body"
-    )
-    return decode_entities(docs).select(*ENTITY_COLUMNS)
+    return decoded(read_table(spark, root, CREATURE_DOCS))
+
+
+def decoded(docs: DataFrame) -> DataFrame:
+    fetches = docs.select("doc_id", "listing_id", "page_offset", "url", "status", "fetched_at", "body")
+    return decode_entities(fetches).select(*ENTITY_COLUMNS)
 
 
 def missing_measures(stats: Column) -> Column:
@@ -104,7 +106,11 @@ def with_measures(df: DataFrame) -> DataFrame:
 
 def checked_entities(spark: SparkSession, root: str) -> DataFrame:
     """Entity fetches with `missing` measure names and `valid` (parsed, integer id, all six)."""
-    docs = entity_docs(spark, root).withColumn("missing", F.when(F.col("parsed"), missing_measures(F.col("stats"))))
+    return checked(read_table(spark, root, CREATURE_DOCS))
+
+
+def checked(docs: DataFrame) -> DataFrame:
+    docs = decoded(docs).withColumn("missing", F.when(F.col("parsed"), missing_measures(F.col("stats"))))
     return docs.withColumn("valid", F.col("id_ok") & F.coalesce(array_length("missing") == 0, F.lit(False)))
 
 
