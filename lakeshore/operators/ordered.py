@@ -78,80 +78,3 @@ def previous_in_group(
         }
     )
     return out.drop("_pid", "_first", "_carry", *[f"_l_{c}" for c in [group, *values]])
-
-
-def range_partitioned(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted by `order`, tagged with `_pid` and checkpointed.
-
-    The layout that `running_sum_in_group` works on; build it once and add
-    several running sums to it without shuffling again.
-    """
-    return _partitioned(df, order, partitions)
-
-
-def running_sum_in_group(
-    parts: DataFrame, group: str, order: Sequence[str], value: str, name: str, inclusive: bool = True
-) -> DataFrame:
-    """Add `name` = the sum of `value` over earlier rows of the same group (and this row if `inclusive`).
-
-    `parts` comes from `range_partitioned` on (`group`, *`order`); `group`
-    must not be null, and rows tied on (`group`, *`order`) are summed in an
-    arbitrary order among themselves. A group may
-    span partitions: only the first group of a partition can have started
-    before it, and its rows there sit at the end of earlier partitions, so a
-    table of one row per partition carries their sum across the boundary.
-    """
-    keys = [group, *order]
-    frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
-    local = Window.partitionBy("_pid", group).orderBy(*keys).rowsBetween(*frame)
-    summed = parts.withColumn("_local", F.sum(value).over(local))
-    per_group = parts.groupBy("_pid", group).agg(F.sum(value).alias("_total"))
-    per_part = per_group.groupBy("_pid").agg(
-        F.min(group).alias("_first"), F.max(group).alias("_last"), F.max_by("_total", group).alias("_last_total")
-    )
-    # Sum of the trailing group's totals over partitions up to this one that end in that group.
-    ending = per_part.withColumn(
-        "_ending", F.sum("_last_total").over(Window.partitionBy("_last").orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0))
-    )
-    by_pid = Window.orderBy("_pid")
-    carry = ending.select(
-        "_pid",
-        "_first",
-        F.when(F.lag("_last").over(by_pid) == F.col("_first"), F.lag("_ending").over(by_pid)).alias("_carry"),
-    )
-    joined = summed.join(F.broadcast(carry), "_pid", "left")
-    from_before = F.when(F.col(group) == F.col("_first"), F.col("_carry"))
-    total = F.when(
-        F.col("_local").isNull() & from_before.isNull(), F.lit(None)
-    ).otherwise(F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(from_before, F.lit(0)))
-    return joined.withColumn(name, total).drop("_local", "_first", "_carry")
-
-
-def running_sum_by_chunk(
-    df: DataFrame, group: str, position: str, value: str, name: str, inclusive: bool = True, chunk: int = 65536
-) -> DataFrame:
-    """Add `name` = the sum of `value` over earlier rows of the same group (and this row if `inclusive`).
-
-    For an integer `position` (such as a line number), rows are cut into
-    chunks of `chunk` consecutive positions per group: each chunk sums its own
-    rows in one task, and a table of chunk totals (one row per chunk) adds the
-    sum of the group's earlier chunks. A huge group spreads over many tasks
-    without a range sample or a checkpoint, and the rows are shuffled once:
-    the join with the chunk totals reuses the window's partitioning. Keeps a
-    `_chunk` column, so later sums over the same chunks shuffle nothing;
-    drop it when done.
-    """
-    if chunk < 1:
-        raise ValueError("chunk must be at least 1")
-    chunked = df if "_chunk" in df.columns else df.withColumn("_chunk", F.floor(F.col(position) / F.lit(chunk)))
-    frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
-    local = Window.partitionBy(group, "_chunk").orderBy(position).rowsBetween(*frame)
-    summed = chunked.withColumn("_local", F.sum(value).over(local))
-    totals = chunked.groupBy(group, "_chunk").agg(F.sum(value).alias("_total"))
-    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(group, "_chunk", F.sum("_total").over(earlier).alias("_carry"))
-    joined = summed.join(carry, [group, "_chunk"], "left")
-    total = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
-    )
-    return joined.withColumn(name, total).drop("_local", "_carry")

@@ -8,13 +8,20 @@ URL fetched very often puts a large share of rows into one task.
 
 from __future__ import annotations
 
+import json
+from decimal import Context, Decimal
+from hashlib import sha256
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from lakeshore.functions import json_docs as J
 from lakeshore.operators.ordered import max_before, previous_in_group
 from lakeshore.plans.documents import utc_day
 from lakeshore.tables import CREATURE_DOCS, read_table
+from lakeshore.workspace import stored
 
 HOUR_US = 3_600_000_000
 
@@ -27,24 +34,35 @@ def late_arrivals(spark: SparkSession, root: str, lateness_us: int = HOUR_US) ->
     return seen.select("doc_id", "fetched_at", "max_seen", lag.alias("lag_us")).where(F.col("lag_us") > lateness_us)
 
 
-def canonical_digest(body: str) -> F.Column:
-    """SHA-256 of a JSON body in canonical form: keys sorted, no white space, escapes resolved.
+def canonical(body: str) -> str:
+    """A JSON text in a form that equal values share.
 
-    VARIANT stores object fields sorted by key and strings unescaped, so two
-    bodies that are equal as JSON values render to the same text.
+    Keys are sorted, and the last of repeated ones counts; numbers are compared
+    by value, so 100 is 1e2; white space and the escaping of text don't matter.
     """
-    return F.sha2(F.to_json(F.try_parse_json(F.col(body))), 256)
+
+    def number(text: str) -> Decimal:
+        # A zero has no sign; a context this wide never rounds.
+        return Decimal(text).normalize(Context(prec=max(len(text), 1))) or Decimal(0)
+
+    value = json.loads(
+        body, parse_int=number, parse_float=number, object_pairs_hook=lambda pairs: tuple(sorted(dict(pairs).items()))
+    )
+    return repr(value)
+
+
+@F.pandas_udf(BinaryType())
+def canonical_digest(bodies: pd.Series) -> pd.Series:
+    """A hash of each body's canonical form; null for null."""
+    return bodies.map(lambda b: sha256(canonical(b).encode("utf-8", "surrogatepass")).digest(), na_action="ignore")
 
 
 def doc_changes(spark: SparkSession, root: str) -> DataFrame:
     """For each usable re-fetch of a URL, whether its document differs from the previous usable fetch."""
     docs = read_table(spark, root, CREATURE_DOCS).select("doc_id", "url", "status", "fetched_at", "body")
-    docs = J.evaluate_once(
-        docs.withColumn("_d", J.decode_object(F.col("body"), [])),
-        ["doc_id", "url", "fetched_at"],
-        {"usable": J.usable("status", F.col("_d")), "digest": canonical_digest("body")},
-    )
-    usable = docs.where("usable").drop("usable")
+    docs = docs.where(J.usable("status", J.decode_object("body", [])))
+    # Stored by themselves, so that finding the order of fetches doesn't decode the bodies again.
+    usable = stored(docs.select("doc_id", "url", "fetched_at", canonical_digest("body").alias("digest")), "document-digests")
     linked = previous_in_group(usable, "url", ["fetched_at", "doc_id"], ["doc_id", "digest"])
     return linked.where(F.col("prev_doc_id").isNotNull()).select(
         "url", "doc_id", "prev_doc_id", (F.col("digest") != F.col("prev_digest")).alias("changed")

@@ -45,6 +45,15 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
+def same_location(a: str | None, b: str) -> bool:
+    return (a or "").rstrip("/").removeprefix("file:") == b.rstrip("/").removeprefix("file:")
+
+
+def is_missing_format(err: Exception) -> bool:
+    """Whether Spark failed because the cluster lacks a table format's data source."""
+    return "DATA_SOURCE_NOT_FOUND" in str(err) or "Failed to find the data source" in str(err)
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
     """Register `path` as the external table `name` (database.table); safe to repeat.
 
@@ -54,7 +63,7 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     database = name.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     if spark.catalog.tableExists(name):
-        if (table_location(spark, name) or "").rstrip("/").removeprefix("file:") == path.rstrip("/").removeprefix("file:"):
+        if same_location(table_location(spark, name), path):
             return name
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
@@ -120,7 +129,7 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], fmt: str
     try:
         writer.save(path)
     except Exception as err:
-        if "DATA_SOURCE_NOT_FOUND" in str(err) or "Failed to find the data source" in str(err):
+        if is_missing_format(err):
             raise UnavailableFormat(f"no data source for format {fmt!r} on this cluster") from err
         raise
 
@@ -128,9 +137,9 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], fmt: str
 def read_partitioned(spark: SparkSession, path: str, schema: str, columns: Sequence[str], fmt: str = "parquet") -> DataFrame:
     """Read a partitioned dataset back with an explicit schema, in the given column order."""
     reader = spark.read.format(fmt).schema(schema)
-    if fmt == "csv":
-        return read_csv(spark, path, schema).select(*columns)
-    return reader.load(path).select(*columns)
+    rows = read_csv(spark, path, schema) if fmt == "csv" else reader.load(path)
+    # A partition path has one form for '' and null, which reads as null; flat rows always have a type.
+    return rows.withColumn("type", F.coalesce("type", F.lit(""))).select(*columns) if "type" in columns else rows.select(*columns)
 
 
 def check_separate(input_path: str, output_path: str) -> None:
@@ -141,28 +150,33 @@ def check_separate(input_path: str, output_path: str) -> None:
         raise ValueError(f"output {output_path!r} overlaps input {input_path!r}")
 
 
-def normalize_to(spark: SparkSession, root: str, out: str, runs: int = 1) -> dict[str, str]:
-    """Append the normalised landed rows to `out`, as Parquet and as CSV, per (type, generation)."""
-    rows = normalized(landed_from_catalog(spark, root))
-    paths = {"parquet": f"{out}/parquet", "csv": f"{out}/csv"}
-    for _ in range(runs):
-        write_partitioned(rows, paths["parquet"], ["type", "generation"], "parquet", "append")
-        write_partitioned(rows, paths["csv"], ["type", "generation"], "csv", "append")
-    return paths
+def append_normalized(landed: DataFrame, out: str) -> None:
+    """Append the normalised rows to `out/parquet` and `out/csv`, one directory per type and generation."""
+    rows = normalized(landed)
+    for fmt in ("parquet", "csv"):
+        write_partitioned(rows, f"{out}/{fmt}", ["type", "generation"], fmt, "append")
 
 
 def normalize_lake(spark: SparkSession, root: str) -> DataFrame:
     """Normalise the landed rows, append them partitioned, and read the Parquet output back."""
-    paths = normalize_to(spark, root, fresh_dir(spark, "normalize_lake"))
-    return read_partitioned(spark, paths["parquet"], NORMALIZED_SCHEMA, NORMALIZED_COLUMNS)
+    out = fresh_dir(spark, "normalize_lake")
+    append_normalized(landed_from_catalog(spark, root), out)
+    return read_partitioned(spark, f"{out}/parquet", NORMALIZED_SCHEMA, NORMALIZED_COLUMNS)
+
+
+PROFILE_KEYS = ["type", "generation", "strongest", "weakest"]
+
+
+def overwrite_profile(landed: DataFrame, out: str, fmt: str = "parquet") -> None:
+    """Replace the dataset `out` by the profiled rows, partitioned by type, generation and labels."""
+    write_partitioned(profiled(landed), out, PROFILE_KEYS, fmt, "overwrite")
 
 
 def profile_to(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> str:
-    """Overwrite `out` with the profiled landed rows, partitioned by type, generation and labels."""
+    """Overwrite `out` with the profiled landed rows of `root`; `out` must lie apart from them."""
     source = table_path(root, LANDED_ROWS)
     check_separate(source, out)
-    rows = profiled(spark.read.parquet(source))
-    write_partitioned(rows, out, ["type", "generation", "strongest", "weakest"], fmt, "overwrite")
+    overwrite_profile(spark.read.parquet(source), out, fmt)
     return out
 
 
@@ -172,6 +186,17 @@ def profile_lake(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned(spark, out, PROFILED_SCHEMA, PROFILED_COLUMNS)
 
 
+def profile_delta(spark: SparkSession, root: str) -> DataFrame:
+    """The profile job with Delta as its table format, read back from the Delta table.
+
+    Raises UnavailableFormat, before anything is written, on a cluster without
+    the Delta Lake data source.
+    """
+    out = profile_to(spark, root, fresh_dir(spark, "profile_delta"), "delta")
+    rows = spark.read.format("delta").load(out)
+    return rows.withColumn("type", F.coalesce("type", F.lit(""))).select(*PROFILED_COLUMNS)
+
+
 def append_partitioned(spark: SparkSession, root: str, fmt: str = "parquet", runs: int = 2) -> DataFrame:
     """Append the normalised rows `runs` times to a new dataset partitioned by type and generation."""
     out = fresh_dir(spark, "append_partitioned")
@@ -185,9 +210,8 @@ def overwrite_partitioned(spark: SparkSession, root: str, fmt: str = "parquet",
     """Write all profiled rows, then overwrite the whole dataset with those of one type."""
     out = fresh_dir(spark, "overwrite_partitioned")
     rows = profiled(spark.read.parquet(table_path(root, LANDED_ROWS)))
-    keys = ["type", "generation", "strongest", "weakest"]
-    write_partitioned(rows, out, keys, fmt, "overwrite")
-    write_partitioned(rows.where(F.col("type") == keep_type), out, keys, fmt, "overwrite")
+    write_partitioned(rows, out, PROFILE_KEYS, fmt, "overwrite")
+    write_partitioned(rows.where(F.col("type") == keep_type), out, PROFILE_KEYS, fmt, "overwrite")
     return read_partitioned(spark, out, PROFILED_SCHEMA, PROFILED_COLUMNS, fmt)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from lakeshore.plans import history as H
 from tests.conftest import assert_same_rows, data_root, rows_of_spark, duck
+from tests.staging import Staged
 
 ROOTS = ["sf0.001", "odd"]
 
@@ -52,50 +53,16 @@ def test_previous_in_group_spans_partitions(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("inclusive", [True, False])
-def test_running_sum_in_group_spans_partitions(spark, inclusive):
-    from lakeshore.operators.ordered import range_partitioned, running_sum_in_group
-
-    # One hot group spread over most partitions, small groups around it, and an empty-valued group.
-    rows = [("a", 1, 5)] + [("h", i, i % 7) for i in range(300)] + [("m", 0, 2), ("m", 1, 0)] + [
-        ("z", i, 1) for i in range(30)
+def test_bodies_are_compared_by_value(spark, tmp_path):
+    # Made-up bodies of one document, fetched one after another.
+    bodies = [
+        ('{"a": 100, "b": "é"}', None), ('{"b":"\\u00e9","a":1e2}', False), ('{"a":7,"a":100.0,"b":"é"}', False), ('{"a":"100","b":"é"}', True),
+        ('{"a":[1,2]}', True), ('{"a":[2,1]}', True), ('{"a":{"0":2,"1":1}}', True), ('{"a":0}', True), ('{"a":-0.0}', False),
+        ('{"a":12345678901234567890123456789012345678901}', True), ('{"a":12345678901234567890123456789012345678902}', True), ('{"a":true}', True),
+        ('{"a":1}', True), ('{"a":"\\ud800"}', True),
     ]
-    df = spark.createDataFrame(rows, "g string, o int, v int")
-    parts = range_partitioned(df, ["g", "o"], partitions=9)
-    assert parts.select("_pid").distinct().count() > 3
-    got = sorted(tuple(r) for r in running_sum_in_group(parts, "g", ["o"], "v", "s", inclusive).drop("_pid").collect())
-    want = []
-    for g in sorted({r[0] for r in rows}):
-        seen = None
-        for _, o, v in sorted(r for r in rows if r[0] == g):
-            if inclusive:
-                seen = (seen or 0) + v
-                want.append((g, o, v, seen))
-            else:
-                want.append((g, o, v, seen))
-                seen = (seen or 0) + v
-    assert got == sorted(want)
-
-
-@pytest.mark.parametrize("inclusive", [True, False])
-def test_running_sum_by_chunk_spans_chunks(spark, inclusive):
-    from lakeshore.operators.ordered import running_sum_by_chunk
-
-    # A hot group over many chunks with gaps in its positions, and small groups beside it.
-    rows = [("a", 1, 5)] + [("h", i, i % 7) for i in range(0, 600, 2)] + [("m", 0, 2), ("m", 9, 0)] + [
-        ("z", i, 1) for i in range(30)
-    ]
-    df = spark.createDataFrame(rows, "g string, o int, v int")
-    got = running_sum_by_chunk(df, "g", "o", "v", "s", inclusive, chunk=16).drop("_chunk")
-    got = sorted(tuple(r) for r in got.collect())
-    want = []
-    for g in sorted({r[0] for r in rows}):
-        seen = None
-        for _, o, v in sorted(r for r in rows if r[0] == g):
-            if inclusive:
-                seen = (seen or 0) + v
-                want.append((g, o, v, seen))
-            else:
-                want.append((g, o, v, seen))
-                seen = (seen or 0) + v
-    assert got == sorted(want)
+    staged = Staged()
+    for n, (body, _) in enumerate(bodies):
+        staged.doc(1, 0, "a", body, on=n)
+    found = H.doc_changes(spark, staged.write(spark, tmp_path)).collect()
+    assert {r["doc_id"]: r["changed"] for r in found} == {n: changed for n, (_, changed) in enumerate(bodies) if n}

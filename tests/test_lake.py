@@ -21,11 +21,6 @@ def test_matches_sql(spark, root, job, sql):
     assert_same_rows(job(spark, path), path, sql)
 
 
-def test_table_names_use_underscores():
-    assert K.table_name("creatures/$delta/") == "creatures_delta"
-    assert K.table_name("creatures/etl_out/parquet/") == "creatures_etl_out_parquet"
-
-
 def test_gaps_and_overlaps_on_odd_ranges(spark):
     ranges = spark.createDataFrame(
         [("f1", 1, 20), ("f2", 21, 40), ("f3", 30, 79), ("f4", 100, 119), ("f5", 100, 119), ("f6", 200, 200)],

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from lakeshore.sources.csv_files import read_csv
@@ -102,3 +104,11 @@ def test_csv_copies_keep_edge_spaces(spark, tmp_path):
 
 def test_lake_sql_may_end_in_a_comment(spark, tmp_path):
     assert P.run_sql_to_results(spark, "SELECT 1 AS one -- a comment", str(tmp_path)).first()["one"] == 1
+
+
+def test_delta_profile_names_the_missing_source_and_writes_nothing(spark):
+    folder = P.shared_root(spark).removeprefix("file:") + "/lakeshore"
+    before = os.listdir(folder)
+    with pytest.raises(P.UnavailableFormat, match="delta"):
+        P.profile_delta(spark, data_root("odd"))
+    assert os.listdir(folder) == before
