@@ -1,4 +1,4 @@
-"""Reading corpus tables and storing intermediate results on shared storage."""
+"""Reading corpus tables and computing columns from texts in Python."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
 from lakeshore.tables import read_table
-from lakeshore.workspace import fresh_dir
+from lakeshore.workspace import stored
 
 DOCUMENTS = "documents"
 BENCHMARK = "benchmark"
 LABELS = "labels"
 
+__all__ = ["BENCHMARK", "DOCUMENTS", "LABELS", "documents", "map_texts", "stored"]
+
 # Bytes of text that one call into numpy code handles at a time.
 SLICE_BYTES = 8 << 20
 
@@ -23,17 +25,6 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, DOCUMENTS)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write `df` once to the session's shared folder and read it back.
-
-    Later steps then neither repeat the work nor depend on any one executor.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def map_texts(
     df: DataFrame, text: str, schema: str, rows: Callable[[list[bytes | None]], dict[str, object]]
 ) -> DataFrame:

@@ -3,7 +3,18 @@ import os
 import pytest
 
 import corpus_pipeline
-from lakeshore.llm import bpe, decontamination, languages, licenses, line_dedup, minhash, quality_classifier, quality_rules, sharding
+from lakeshore.llm import (
+    bpe,
+    decontamination,
+    languages,
+    licenses,
+    line_dedup,
+    minhash,
+    quality_classifier,
+    quality_rules,
+    ranking,
+    sharding,
+)
 
 from .corpus import documents, folder
 
@@ -16,6 +27,7 @@ JOBS = [
     minhash.duplicate_documents,
     quality_classifier.quality_scores,
     quality_rules.quality_verdicts,
+    ranking.benchmark_matches,
     sharding.shard_documents,
     corpus_pipeline.run,
 ]
@@ -43,3 +55,4 @@ def test_stages_keep_clean_documents(spark):
     assert found.columns == [*docs.columns, "ids", "decoded"]
     assert 0.2 * docs.count() < found.count() < docs.count()
     assert found.groupBy("doc_id").count().where("count > 1").count() == 0
+    assert min(len(r["text"].split()) for r in found.select("text").collect()) >= quality_rules.MIN_WORDS
