@@ -1,10 +1,9 @@
 """Prepare a document corpus for language-model training, stage by stage.
 
-Each stage gets what the one before kept, stored as Parquet:
-poor texts go, repeated lines are removed and so are documents of which little is
-left, one document of each group of
-near-duplicates stays, documents with benchmark passages go, and the rest is
-turned into token ids.
+Each stage gets what the one before kept, stored as Parquet: poor texts go,
+repeated lines are removed and so are documents of which little is left, one
+document of each group of near-duplicates stays, documents with benchmark
+passages go, and the rest is turned into token ids.
 """
 
 from __future__ import annotations
