@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.components import connected_components
+from lakeshore.llm.sieve import sifted
 from lakeshore.llm.tables import documents, map_texts, stored
 from lakeshore.llm.tokens import SPACED_LOWER, mix, shingles, word_hashes
 
@@ -236,10 +237,10 @@ def near_duplicates(docs: DataFrame, shared_percent: int = SHARED_PERCENT) -> Da
     bands = leaders.select("node", F.explode("bands").alias("key")).distinct()
     shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
     members = stored(bands.join(shared, "key", "left_semi"), "band-members")
-    # Stored by itself, so that Spark knows its size and can often fetch the texts without moving all of them.
     candidates = stored(members.select("node").distinct(), "candidates")
     bits = stored(leaders.join(candidates, "node", "left_semi").select("node", "n_shingles", "bits"), "bits")
-    texts = docs.join(candidates.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
+    # Texts stay where they are; the few sets without a candidate among them find no partner in later joins.
+    texts = sifted(docs, "doc_id", candidates)
     sets = stored(shingle_sets(texts.withColumnRenamed("doc_id", "node")), "shingle-sets")
 
     members = stored(members.join(linkable(sets, shared_percent), "node"), "linkable-members")
