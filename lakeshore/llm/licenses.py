@@ -60,6 +60,24 @@ NOTICES = [
     Notice("bsd", "bsd license", 1),
     Notice("cc-by", "creative commons attribution", 3),
     Notice("all-rights-reserved", "all rights reserved", 2),
+    # Opening words of the notices that files carry.
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 3),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose", 3),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification", 3),
+    Notice("apache", "licensed under the apache license version 2 0", 2),
+    Notice("gpl", "under the terms of the gnu general public license as published", 3),
+    Notice("lgpl", "under the terms of the gnu lesser general public license as published", 3),
+    Notice("mpl", "subject to the terms of the mozilla public license v 2 0", 3),
+    Notice("cc0", "has dedicated the work to the public domain", 2),
+    # SPDX tags are written by tools. Only their first words may be misspelled, as all names but two are short.
+    Notice("mit", "spdx license identifier mit", 2),
+    Notice("isc", "spdx license identifier isc", 2),
+    Notice("bsd", "spdx license identifier bsd", 2),
+    Notice("gpl", "spdx license identifier gpl", 2),
+    Notice("mpl", "spdx license identifier mpl", 2),
+    Notice("cc0", "spdx license identifier cc0", 2),
+    Notice("lgpl", "spdx license identifier lgpl", 0),
+    Notice("apache", "spdx license identifier apache", 2),
 ]
 
 # Notices whose unchanged occurrences are counted as places of their own.

@@ -182,13 +182,18 @@ def remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame,
     ).where("components > 1")
     bands = bands.groupBy("print", "nodes").agg(F.min(F.struct("key", "main", "total")).alias("band")).select("band.*")
     rows = own.join(bands, "key").join(sets, "node")
-    blocks = F.floor(F.col("total") / BLOCK_SHINGLES) + 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    rows = rows.withColumn("blocks", F.floor(F.col("total") / BLOCK_SHINGLES) + 1)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    # A large band's blocks meet in several tasks. Their number grows more slowly than the blocks', as each gets a copy of one side.
+    shares = F.ceil(F.sqrt("blocks"))
 
     def packed(some: DataFrame, name: str) -> DataFrame:
-        return some.groupBy("key", "block").agg(F.collect_list(F.struct("node", "component", "shingles")).alias(name)).drop("block")
+        return some.groupBy("key", "block", "blocks").agg(F.collect_list(F.struct("node", "component", "shingles")).alias(name))
 
-    beside = packed(rows.where("component != main"), "left").join(packed(rows, "right"), "key")
+    left = packed(rows.where("component != main"), "left")
+    left = left.select("key", "left", F.explode(F.sequence(F.lit(1).cast("long"), shares)).alias("share"))
+    right = packed(rows, "right").select("key", "right", (F.pmod("block", shares) + 1).alias("share"))
+    beside = left.join(right, ["key", "share"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

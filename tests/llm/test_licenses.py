@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from lakeshore.llm import licenses
 
 from .corpus import ALPHANUMERIC, LOWER, by_id, documents, folder, stored_texts
@@ -43,3 +45,19 @@ def test_misspelled_notices_give_their_span(spark):
     found = {s["label"]: text[s["start"] : s["stop"]] for s in row["spans"]}
     assert found == {"gpl": "GNU Genral  Public Lisense", "apache": "Aparche License"}
     assert {s["label"]: s["edits"] for s in row["spans"]} == {"gpl": 2, "apache": 1}
+
+
+@pytest.mark.parametrize("notice", [n for n in licenses.NOTICES if n.edits], ids=lambda n: n.words)
+def test_each_notice_is_found_misspelled(notice):
+    # One letter of the longest word is left out, and another one replaced where two edits are allowed.
+    word = max(notice.words.split(), key=len)
+    wrong = word[:2] + word[3:] if notice.edits == 1 else word[:2] + word[3:-1] + "q"
+    text = f" so {notice.words.replace(word, wrong, 1)} then ".encode()
+    [(start, stop, edits)] = licenses.occurrences(text, notice, notice.pattern())
+    assert (text[start:stop].decode(), edits) == (text[4:-6].decode(), min(notice.edits, 2))
+
+
+def test_tags_name_their_own_license(spark):
+    rows = [(i, f"// SPDX-License-Identifier: {name}") for i, name in enumerate(["LGPL-2.1", "GPL-3.0", "MIT", "Apache-2.0", "X11"])]
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [{s["label"] for s in r["spans"]} for r in sorted(found)] == [{"lgpl"}, {"gpl"}, {"mit"}, {"apache"}, set()]
