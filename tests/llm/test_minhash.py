@@ -75,3 +75,10 @@ def test_one_of_repeated_rows_stays(spark):
     kept = minhash.keep_distinct(spark, docs, "")
     assert kept.schema == docs.schema
     assert sorted(r["text"][:6] for r in kept.collect()) == ["", "", "a text", "no id", "w0 w1 "]
+
+
+def test_blocks_of_a_band_meet_in_several_shares(spark, monkeypatch):
+    docs = spark.createDataFrame(stored_texts("sf0.001"), "doc_id long, text string")
+    whole = sorted(minhash.near_duplicates(docs).collect())
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 50)
+    assert sorted(minhash.near_duplicates(docs).collect()) == whole
