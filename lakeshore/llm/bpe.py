@@ -29,6 +29,9 @@ from lakeshore.llm.tables import documents, map_texts
 # Texts are cut at white space into parts of about this many characters.
 PART_CHARACTERS = 1 << 20
 
+# Bytes of text whose token ids and decoded text a Python worker holds at a time. They take several times as much.
+ENCODED_BYTES = 1 << 20
+
 # Words whose tokens a Python worker remembers at a time.
 REMEMBERED_WORDS = 400_000
 
@@ -238,8 +241,8 @@ def token_digests(df: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     return map_texts(df, text, DIGESTS, rows)
 
 
-def token_ids(df: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Replace the text by its token `ids` and by `decoded`, the text that they stand for.
+def token_ids(df: DataFrame, vocabulary: Vocabulary, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Replace the text by its token `ids` and by `decoded`, the text that they stand for, or add them to it.
 
     The decoded text is in lower case, with one space after every word.
     """
@@ -251,9 +254,9 @@ def token_ids(df: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Data
             workers["own"] = Encoder(shared.value), Decoder.of_text(shared.value)
         encoder, decoder = workers["own"]
         ids = [np.concatenate([*encoder.parts((t or b"").decode()), np.empty(0, "<u4")]) for t in texts]
-        return {"ids": [i.astype(np.int32) for i in ids], "decoded": [decoder.feed(i.tolist(), last=True) for i in ids]}
+        return {"ids": [i.view(np.int32) for i in ids], "decoded": [decoder.feed(i.tolist(), last=True) for i in ids]}
 
-    return map_texts(df, text, "ids array<int>, decoded string", rows)
+    return map_texts(df, text, "ids array<int>, decoded string", rows, keep_text, ENCODED_BYTES)
 
 
 def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -271,6 +274,7 @@ def with_token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """
     vocabulary = read_vocabulary()
     others = [c for c in docs.columns if c.lower() not in ("ids", "decoded")]
-    everything = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    found = token_ids(docs.select(everything, F.col("text").alias("encoded_text")), vocabulary, "encoded_text")
-    return found.select(*(F.col(f"row.`{c}`") for c in others), "ids", "decoded")
+    # Each text goes to Python and back once, so it stays out of the row.
+    rest = F.struct(*(F.col(f"`{c}`") for c in others if c != "text")).alias("row")
+    found = token_ids(docs.select(rest, "text"), vocabulary, keep_text=True)
+    return found.select(*("text" if c == "text" else F.col(f"row.`{c}`") for c in others), "ids", "decoded")

@@ -113,8 +113,8 @@ def _regression(rows: SparseRows, label: np.ndarray, penalty: float = 1e-4, step
     return weights, bias
 
 
-def judge(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Replace the text by its counts and `probability`, that of being good text."""
+def judge(df: DataFrame, model: Model, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Replace the text by its counts and `probability`, that of being good text, or add them to it."""
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def rows(texts: list[bytes | None]) -> dict[str, object]:
@@ -126,7 +126,7 @@ def judge(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "probability"]
         return dict(zip(names, zip(*found, strict=True), strict=True))
 
-    return map_texts(df, text, f"{COUNTS}, probability double", rows)
+    return map_texts(df, text, f"{COUNTS}, probability double", rows, keep_text)
 
 
 def unusable() -> Column:
@@ -165,6 +165,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that pass the rules, with all their columns."""
     model = labelled_model(spark, root, docs)
-    everything = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    judged = judge(docs.select(everything, F.col("text").alias("judged_text")), model, "judged_text")
-    return judged.where(~unusable() & (F.col("probability") >= KEEP_FROM)).select("row.*")
+    # Each text goes to Python and back once, so it stays out of the row.
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    kept = judge(docs.select(rest, "text"), model, keep_text=True).where(~unusable() & (F.col("probability") >= KEEP_FROM))
+    return kept.select(*("text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
